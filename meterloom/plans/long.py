@@ -9,7 +9,7 @@ from meterloom.functions import dates as D
 from meterloom.functions.readings import is_missing, round_reading, summed_reading, to_reading
 from meterloom.functions.text import meter_key
 from meterloom.operators import series as S
-from meterloom.plans.tables import files_with_columns, parse_long_lines, read_table
+from meterloom.plans.tables import files_with_columns, parse_long_lines, read_table, write_table
 
 
 def long_lines(
@@ -24,6 +24,12 @@ def long_lines(
     return parse_long_lines(lines)
 
 
+def repair_long_frames(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Repair raw long lines of the given files; only two-column files are repaired."""
+    kept = lines.join(files_with_columns(files, "long", "exact", 2), "file_id", "left_semi")
+    return repair_long_files(parse_long_lines(kept)).result()
+
+
 def repair_long_files(
     lines: DataFrame, keys: list[str] | None = None, blank_as_zero: bool = True
 ) -> S.SeriesRepair:
@@ -176,9 +182,8 @@ def unparsed_long_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long lines whose timestamp cannot be read, kept for inspection."""
     lines = read_table(spark, tables_dir, "long_readings")
     parsed = D.with_timestamp(lines, "datetime", "ts")
-    return parsed.where(F.col("ts").isNull()).select(
-        "row_id", "file_id", "line_no", "datetime", "value"
-    )
+    bad = parsed.where(F.col("ts").isNull()).select("row_id", "file_id", "line_no", "datetime", "value")
+    return write_table(spark, bad, "unparsed_long_rows")
 
 
 def duplicate_timestamp_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

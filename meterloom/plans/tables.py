@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.dates import with_timestamp
 from meterloom.functions.readings import is_missing, to_reading
-from meterloom.session import configure
+from meterloom.session import configure, new_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def parse_long_lines(lines: DataFrame, ts_text: str = "datetime") -> DataFrame:
         to_reading(F.col("value")).alias("_value"),
         is_missing(F.col("value")).alias("missing"),
     ).drop("value").withColumnRenamed("_value", "value")
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the shared folder and read it back.
+
+    Used for quarantine tables that must outlive the job, and to cut the
+    lineage of a result that later stages read more than once.
+    """
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
