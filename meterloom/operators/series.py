@@ -269,7 +269,9 @@ def repair_series(
     instant takes its rounded sum, or the last earlier non-NULL value.
     Readings off the grid are dropped, not moved.
     """
-    sums = sum_duplicate_timestamps(lines, keys, blank_as_zero, bucket_seconds)
+    # The sums feed the cadence, the grid and the alignment; checkpointing
+    # them parses and aggregates the lines once and cuts the lineage.
+    sums = sum_duplicate_timestamps(lines, keys, blank_as_zero, bucket_seconds).checkpoint()
     gaps = reading_gaps(sums, keys)
     bounds = modal_step_bounds(gaps, keys)
     grid = time_grid(bounds, keys, bucket_seconds)

@@ -24,6 +24,18 @@ from meterloom.plans.tables import read_table, write_table
 DEFAULT_POSITIONS = (1, 0, 2, 2, 400)
 
 
+# Lines with at least one filled cell, in plain SQL.
+NON_EMPTY_LINES_SQL = """
+SELECT row_id, file_id FROM day_rows
+WHERE len(list_filter(cells, x -> x IS NOT NULL)) > 0
+"""
+
+# The registered column selection in plain SQL (lists count from 1 there).
+PICKED_CELLS_SQL = """
+SELECT row_id, [cells[2], cells[1], cells[3], cells[3], cells[401]] AS cells FROM day_rows
+"""
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "day_rows").select("row_id", "file_id", "meter_id", "line_no", "cells")
 

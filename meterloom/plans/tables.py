@@ -11,9 +11,19 @@ from meterloom.session import configure, new_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` as a DataFrame."""
+    """``<tables_dir>/<name>.parquet`` as a DataFrame.
+
+    A table stored as fewer splits than the cluster has cores (a single large
+    row group, say) would be parsed by that few tasks; such a scan is spread
+    round-robin over the cores first.  Scans of many splits, as at scale, are
+    used as they are, without a shuffle.
+    """
     configure(spark)
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def files_with_columns(files: DataFrame, layout: str, rule: str = "exact", n: int = 2) -> DataFrame:

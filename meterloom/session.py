@@ -9,6 +9,7 @@ session the caller owns.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Enable the adaptive execution features the repair jobs depend on."""
     for key, value in ADAPTIVE_SETTINGS.items():
         spark.conf.set(key, value)
+    shared_dir(spark)
     return spark
 
 
@@ -35,9 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
     Durable intermediate tables, stream checkpoints and run logs go below it,
     so that they survive the loss of any executor.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    if not path and sc.master.startswith("local"):
+        # A local session runs on one machine, so a local folder is shared by
+        # all of its executors.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterloom-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
