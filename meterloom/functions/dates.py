@@ -151,11 +151,12 @@ def _bind(parts: dict[str, Column], body) -> Column:
     return F.transform(packed, body)[0]
 
 
-def _pattern_family(t: Column, month_first_first: bool = False) -> Column:
-    """Struct (ts, family): the timestamp that the patterns read from cleaned
-    text ``t`` and the family that read it (both NULL when none did)."""
+def _family_body(month_first_first: bool = False):
+    """The pattern reader over ``p['shape']`` and ``p['tokens']``: a struct
+    (ts, family) of the timestamp read and the family that read it (both
+    NULL when none did)."""
 
-    def body(p: Column) -> Column:
+    def body(p) -> Column:
         shape, tokens = p["shape"], p["tokens"]
         clock = _clock(shape, tokens)
         t0, t1, t2 = tokens[0], tokens[1], tokens[2]
@@ -185,7 +186,12 @@ def _pattern_family(t: Column, month_first_first: bool = False) -> Column:
             family = F.when(c.isNotNull(), F.lit(name)).otherwise(family)
         return F.struct(F.coalesce(*[c for _, c in order]).alias("ts"), family.alias("family"))
 
-    return _bind({"shape": _shape(t), "tokens": F.split(t, "[^0-9A-Za-z]+")}, body)
+    return body
+
+
+def _pattern_family(t: Column, month_first_first: bool = False) -> Column:
+    """Struct (ts, family) read from cleaned text ``t`` by the patterns."""
+    return _bind({"shape": _shape(t), "tokens": F.split(t, "[^0-9A-Za-z]+")}, _family_body(month_first_first))
 
 
 def serial_number(c: Column) -> Column:

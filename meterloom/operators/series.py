@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from meterloom.functions.readings import ROUNDED_TYPE, SUM_TYPE, round_reading,
 BUCKET_SECONDS = 86400
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+# Number of groups that the lines without a readable timestamp are spread over.
+UNREADABLE_SPREAD = 256
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -45,6 +48,19 @@ def seconds_between(a: Column, b: Column) -> Column:
     return F.timestamp_diff("SECOND", a, b)
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, computed once.
+
+    The rows are kept while the checkpoint is written, so the plan runs a
+    single time, and are released once the checkpoint holds them.  The
+    result keeps ``df``'s partitioning.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
+
+
 def sum_duplicate_timestamps(
     lines: DataFrame,
     keys: list[str],
@@ -60,15 +76,22 @@ def sum_duplicate_timestamps(
     partitioned by ``keys, bucket`` so that later per-bucket windows need no
     further shuffle.
     """
-    df = with_bucket(lines.where(F.col("ts").isNotNull()), bucket_seconds)
-    return (
+    # Unreadable lines are dropped after the aggregation, by a condition on
+    # an aggregate: a filter on ``ts`` itself would be pushed below the
+    # projection and make every row parse its timestamp text again.  Their
+    # bucket is a hash of the line, so they never form one hot group.
+    salt = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(UNREADABLE_SPREAD))
+    df = lines.withColumn("bucket", F.coalesce(time_bucket(F.col("ts"), bucket_seconds), salt))
+    sums = (
         df.repartition(*keys, "bucket")
         .groupBy(*keys, "bucket", "ts")
         .agg(
             summed_reading(F.col("value"), F.col("missing"), blank_as_zero).alias("value"),
             F.count(F.lit(1)).alias("n_lines"),
+            F.count("ts").alias("_n_ts"),
         )
     )
+    return sums.where(F.col("_n_ts") > 0).drop("_n_ts")
 
 
 def reading_gaps(sums: DataFrame, keys: list[str]) -> DataFrame:
@@ -271,7 +294,7 @@ def repair_series(
     """
     # The sums feed the cadence, the grid and the alignment; checkpointing
     # them parses and aggregates the lines once and cuts the lineage.
-    sums = sum_duplicate_timestamps(lines, keys, blank_as_zero, bucket_seconds).checkpoint()
+    sums = durable(sum_duplicate_timestamps(lines, keys, blank_as_zero, bucket_seconds))
     gaps = reading_gaps(sums, keys)
     bounds = modal_step_bounds(gaps, keys)
     grid = time_grid(bounds, keys, bucket_seconds)

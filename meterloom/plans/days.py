@@ -27,7 +27,7 @@ DEFAULT_POSITIONS = (1, 0, 2, 2, 400)
 # Lines with at least one filled cell, in plain SQL.
 NON_EMPTY_LINES_SQL = """
 SELECT row_id, file_id FROM day_rows
-WHERE len(list_filter(cells, x -> x IS NOT NULL)) > 0
+WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0
 """
 
 # The registered column selection in plain SQL (lists count from 1 there).
