@@ -26,6 +26,7 @@ from meterloom.functions.readings import (
     summed_reading,
     to_reading,
 )
+from meterloom.operators.series import durable
 
 # Tag of repaired rows of files that have no record-type column.
 DEFAULT_TAG = "300"
@@ -275,7 +276,9 @@ def prepare_lines(
 
 def repair_prepared(trimmed: DataFrame, geometry: DataFrame, keys: list[str], annotated=None) -> DayRepair:
     """Sum, calendar, round and fill prepared lines, one series per ``keys``."""
-    sums = sum_duplicate_days(trimmed, keys)
+    # The sums feed the bounds, the alignment and the reports; checkpointing
+    # them runs the preparation (empty columns, modal width, cut) only once.
+    sums = durable(sum_duplicate_days(trimmed, keys))
     calendar = day_calendar(day_bounds(sums, keys), keys)
     aligned = align_to_calendar(calendar, sums, keys)
     rounded = aligned.withColumn("rounded", round_cells(F.col("cells")))
