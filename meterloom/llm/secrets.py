@@ -73,8 +73,9 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     spans = F.col("secret_spans")
     base = F.filter(spans, lambda s: s["rank"] < 3)
+    ranks = F.transform(spans, lambda s: s["rank"])
     counts = [
-        F.size(F.filter(spans, lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
+        (F.size(spans) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}")
         for k, kind in enumerate(KINDS[:3])
     ]
     return find_secrets(docs).select(
