@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterloom.llm.textarrays import text_chunks
 from meterloom.session import shared_dir
 
 LENGTH = 1024
@@ -84,14 +84,15 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     """Return a function from a text to its ids, for a byte-level vocabulary in JSON.
 
     Latin text takes a faster encoder built from the same vocabulary. Other
     scripts, whose character classes may differ between the two, and texts that
-    hold a special token take the vocabulary's own encoder.
+    hold a special token take the vocabulary's own encoder. Tasks of one worker
+    process share what is built here.
     """
-    own = Tokenizer.from_str(vocabulary)
     data = json.loads(vocabulary)
     special = [t["content"] for t in data.get("added_tokens", [])]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -101,9 +102,13 @@ def text_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     slow = re.compile("|".join(["[^\x00-ſ]", *map(re.escape, special)]))
 
+    @lru_cache(maxsize=1)
+    def own() -> Tokenizer:
+        return Tokenizer.from_str(vocabulary)
+
     def encode(text: str) -> np.ndarray:
         if slow.search(text):
-            return np.array(own.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            return np.array(own().encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.frombuffer(fast.encode_to_numpy(text), dtype="<u4")
 
     return encode
