@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.llm.sampling import bounded_sample
 from meterloom.llm.textarrays import text_chunks
 
 WINDOW = 128  #: bytes
@@ -55,10 +56,8 @@ def learn(docs: DataFrame, rows: int = LEARN_ROWS) -> Network:
 
     The rows taken are those with the smallest hash of their doc_id, so reruns agree.
     """
-    taken = (
-        docs.where(~held_out() & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-        .select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang").limit(rows).toPandas()
-    )
+    usable = docs.where(~held_out() & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    taken = bounded_sample(usable.select("doc_id", "text", "lang"), "doc_id", rows)
     return fit(taken["text"].tolist(), taken["lang"].tolist())
 
 

@@ -19,9 +19,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.llm.sampling import bounded_sample
+from meterloom.llm.textarrays import mix
+
 WINDOW = 64  #: bytes compressed at a time
 LEVEL = 12
-GRAM = 5  #: bytes of the runs that tell toxic passages from ordinary ones
+GRAM = 8  #: bytes of the runs that tell toxic passages from ordinary ones
+GRAM_BITS = 22  #: of the table that counts them
 LEARN_ROWS = 12_000  #: bound on the labelled documents used for training
 ORDINARY_BYTES, TOXIC_BYTES = 16_384, 4_096
 
@@ -46,11 +50,9 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> Model:
     The rows taken are those with the smallest hash of their doc_id, so reruns
     agree. Null texts and null labels are left out.
     """
-    taken = (
-        labels.where(~held_out() & F.col("toxic").isNotNull())
-        .select("doc_id", F.col("toxic").alias("label"))
-        .join(docs.where("text is not null").select("doc_id", F.col("text").alias("body")), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "body").limit(rows).toPandas()
+    marked = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
+    taken = bounded_sample(
+        marked.join(docs.where("text is not null").select("doc_id", F.col("text").alias("body")), "doc_id"), "doc_id", rows
     )
     texts = [t.lower().encode("utf-8", "replace") for t in taken["body"]]
     return fit(texts, (taken["label"] == 1).to_numpy())
@@ -68,9 +70,10 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray) -> Model:
     marks = toxic[~tuning]
     passages = toxic_passages(train, marks)
     plain = [t for t, mark in zip(train, marks, strict=True) if not mark]
-    samples = [t[k : k + 128] for t in plain for k in range(0, len(t), 128)]
+    every = 128 * (1 + sum(map(len, plain)) // (128 * 20_000))
+    samples = [t[k : k + 128] for t in plain for k in range(0, len(t), every)]
     model = Model(
-        _dictionary(samples[:: 1 + len(samples) // 20_000], ORDINARY_BYTES),
+        _dictionary(samples, ORDINARY_BYTES),
         _dictionary([b"".join(passages[k : k + 8]) for k in range(0, len(passages), 8)], TOXIC_BYTES),
         np.zeros(6),
         rate,
@@ -82,17 +85,16 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray) -> Model:
 
 def toxic_passages(texts: Sequence[bytes], toxic: np.ndarray) -> list[bytes]:
     """Stretches of toxic texts made of byte runs far more common there than in ordinary ones."""
-    codes = [_grams(t) for t in texts]
-    known, where = np.unique(np.concatenate([np.unique(c) for c in codes]), return_inverse=True)
-    owner = np.repeat(toxic, [len(np.unique(c)) for c in codes])
-    inside = np.bincount(where[owner], minlength=len(known))
-    outside = np.bincount(where[~owner], minlength=len(known)) * (toxic.sum() / max(1, (~toxic).sum()))
-    gain = inside * np.log((inside + 0.5) / (outside + 0.5))
-    marked = known[(inside >= 3) & (gain >= 12) & (inside > 20 * outside)]
+    counts = np.zeros((2, 1 << GRAM_BITS), dtype=np.int32)
+    for text, mark in zip(texts, toxic, strict=True):
+        counts[int(mark), np.unique(_grams(text))] += 1
+    inside, outside = counts[1], counts[0] * (toxic.sum() / max(1, (~toxic).sum()))
+    marked = (inside >= 3) & (inside > 20 * outside)
+    marked[marked] = inside[marked] * np.log((inside[marked] + 0.5) / (outside[marked] + 0.5)) >= 12
     out = []
-    for text, code, mark in zip(texts, codes, toxic, strict=True):
-        if mark and len(code):
-            hit = np.concatenate([[0], np.isin(code, marked), [0]]).astype(np.int8)
+    for text, mark in zip(texts, toxic, strict=True):
+        if mark and len(text) >= GRAM:
+            hit = np.concatenate([[0], marked[_grams(text)], [0]]).astype(np.int8)
             edges = np.flatnonzero(np.diff(hit))
             out += [text[a : b + GRAM - 1] for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)]
     return [out[i] for i in np.random.default_rng(0).permutation(len(out))]
@@ -156,12 +158,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def _grams(text: bytes) -> np.ndarray:
+    """A number below 2 ** GRAM_BITS for each run of bytes."""
     data = np.frombuffer(text, dtype=np.uint8).astype(np.uint64)
     count = max(0, len(data) - GRAM + 1)
     code = np.zeros(count, dtype=np.uint64)
     for k in range(GRAM):
         code = (code << np.uint64(8)) | data[k : k + count]
-    return code
+    return (mix(code) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.llm.sampling import bounded_sample
 from meterloom.llm.vector_dedup import finite_vectors
 from meterloom.session import shared_dir
 
@@ -59,7 +60,7 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, recal
     empty = "query_id long, rank int, vec_id long, score double"
     if not width:
         return spark.createDataFrame([], empty)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
+    sample = bounded_sample(usable, "vec_id", SAMPLE_ROWS)
     tree = fit_tree(matrix(sample["embedding"], width), float(np.sqrt(longest)), nearest, recall)
 
     def file_away(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
