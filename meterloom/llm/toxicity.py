@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.llm.sampling import bounded_sample
@@ -24,7 +24,7 @@ from meterloom.llm.textarrays import mix
 
 WINDOW = 64  #: bytes compressed at a time
 LEVEL = 12
-GRAM = 8  #: bytes of the runs that tell toxic passages from ordinary ones
+GRAM = 5  #: bytes of the runs that tell toxic passages from ordinary ones
 GRAM_BITS = 22  #: of the table that counts them
 LEARN_ROWS = 12_000  #: bound on the labelled documents used for training
 ORDINARY_BYTES, TOXIC_BYTES = 16_384, 4_096
@@ -39,7 +39,7 @@ class Model(NamedTuple):
     rate: float
 
 
-def held_out(doc_id: str = "doc_id", parts: int = 5) -> F.Column:
+def held_out(doc_id: str = "doc_id", parts: int = 5) -> Column:
     """Rows kept from training: those whose hashed doc_id falls in part 0."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 0
 
@@ -113,24 +113,32 @@ def measurer(model: Model) -> Callable[[bytes], list[float]]:
     return measure
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """Return doc_id and score (0 to 1, higher: likelier toxic) of every whole text.
+def toxicity(text: Column, model: Model) -> Column:
+    """Score (0 to 1, higher: likelier toxic) of a whole text.
 
-    Null and empty texts get the score of a text without any toxic passage.
-    Repeated rows are scored alike; other columns are ignored.
+    Only the texts go to the Python workers, which hold one lower-cased text at a time.
     """
 
-    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         measure = measurer(model) if model.ordinary else None
-        for batch in batches:
-            texts = [t.lower().encode("utf-8", "replace") if isinstance(t, str) else b"" for t in batch["text"]]
+        for texts in batches:
             if measure:
-                value = _probability(np.array([measure(t) for t in texts]).reshape(-1, 6) @ model.weights)
+                features = [measure(t.lower().encode("utf-8", "replace") if isinstance(t, str) else b"") for t in texts]
+                yield pd.Series(_probability(np.array(features).reshape(-1, 6) @ model.weights))
             else:
-                value = np.full(len(texts), model.rate)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": value})
+                yield pd.Series(np.full(len(texts), model.rate))
+
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
+    """Return doc_id and score of every whole text.
 
-    return docs.select("doc_id", "text").mapInPandas(scores, "doc_id long, score double")
+    Null and empty texts get the score of a text without any toxic passage.
+    Repeated rows are scored alike; other columns are ignored.
+    """
+    return docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,15 +154,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Keep the documents that score below one half, with all their columns."""
     model = learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
-    def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        measure = measurer(model) if model.ordinary else None
-        for batch in batches:
-            texts = [t.lower().encode("utf-8", "replace") if isinstance(t, str) else b"" for t in batch["text"]]
-            if measure and texts:
-                batch = batch[np.array([measure(t) for t in texts]) @ model.weights < 0]
-            yield batch
-
-    return docs.mapInPandas(clean, docs.schema)
+    return docs.where(toxicity(F.col("text"), model) < 0.5)
 
 
 def _grams(text: bytes) -> np.ndarray:
