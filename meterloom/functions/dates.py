@@ -285,11 +285,6 @@ def parse_date(c: Column, day_zero: str = DEFAULT_DAY_ZERO) -> Column:
     return F.coalesce(first_stage, serial_day, fallback)
 
 
-def with_date(df: DataFrame, src: str, out: str = "day", day_zero: str = DEFAULT_DAY_ZERO) -> DataFrame:
-    """Add ``out``: the mixed-format date text of ``src`` as ``date``."""
-    return df.withColumn(out, parse_date(F.col(src), day_zero))
-
-
 def date_text(ts: Column) -> Column:
     """'yyyy-MM-dd' of a ``timestamp_ntz``, without any time-zone shift."""
     return F.substring(ts.cast("string"), 1, 10)

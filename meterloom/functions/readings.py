@@ -27,11 +27,6 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
-def null_if_missing(c: Column) -> Column:
-    """The raw cell, or NULL when it is missing."""
-    return F.when(~is_missing(c), c)
-
-
 def to_reading(c: Column) -> Column:
     """Raw reading text as an exact decimal; NULL when missing, junk or too large.
 

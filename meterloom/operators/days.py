@@ -88,19 +88,6 @@ def record_match(cells: Column, record_type: Column) -> Column:
     return record_type.isNull() | F.coalesce(F.get(cells, 0) == record_type, F.lit(False))
 
 
-def filter_record_type(lines: DataFrame, record_types: DataFrame) -> DataFrame:
-    """Keep the lines whose first cell equals their file's ``record_type`` and drop that cell.
-
-    ``record_types`` has ``file_id, record_type``; lines of files whose record
-    type is NULL (or unknown) pass unchanged.
-    """
-    rt = record_types.select("file_id", "record_type")
-    joined = lines.join(rt, "file_id", "left")
-    return joined.where(record_match(F.col("cells"), F.col("record_type"))).withColumn(
-        "cells", F.when(F.col("record_type").isNotNull(), after_first(F.col("cells"))).otherwise(F.col("cells"))
-    )
-
-
 def with_day(lines: DataFrame) -> DataFrame:
     """Add ``raw_date`` (the first cell) and ``day`` (its date, or NULL)."""
     first = F.get(F.col("cells"), 0)
@@ -143,13 +130,10 @@ def sum_duplicate_days(trimmed: DataFrame, keys: list[str]) -> DataFrame:
 
     Input: ``keys, day, slots_text array<string>``.  An entry is 0 when the
     cell is missing in every line that has the position, the exact sum of its
-    numbers otherwise, NULL when none is a number.  Lines are hash partitioned
-    by (series, day) once; both aggregations then run without a further
-    shuffle, and only compact lines, not single cells, cross the network.
+    numbers otherwise, NULL when none is a number.  Each task adds up its own
+    lines first, so what is shuffled is bounded by the slots of distinct days.
     """
-    exploded = trimmed.repartition(*keys, "day").select(
-        *keys, "day", F.posexplode("slots_text").alias("pos", "raw")
-    )
+    exploded = trimmed.select(*keys, "day", F.posexplode("slots_text").alias("pos", "raw"))
     per_slot = exploded.groupBy(*keys, "day", "pos").agg(
         summed_reading(to_reading(F.col("raw")), is_missing(F.col("raw"))).alias("v")
     )
@@ -255,12 +239,12 @@ def annotate_lines(lines: DataFrame, record_types: DataFrame, keys: list[str]) -
 
 
 def prepare_lines(
-    annotated: DataFrame, keys: list[str], slots: int | None = None
+    annotated: DataFrame, keys: list[str], slots: int | None = None, others: tuple[str, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Dated lines of the modal width, cut to their series' slots.
 
     Returns ``(geometry, trimmed)``: per series ``width, step_minutes, slots``,
-    and per kept line ``row_id, keys, day, slots_text``.
+    and per kept line ``row_id, keys, others, day, slots, slots_text``.
     """
     dated = annotated.where(F.col("selected") & F.col("day").isNotNull())
     modal = modal_width(dated.select(*keys, "width"), keys)
@@ -269,7 +253,7 @@ def prepare_lines(
         F.col("width") == F.col("_modal")
     )
     trimmed = kept.select(
-        "row_id", *keys, "day", "slots", trim_cells(F.col("cells"), F.col("slots")).alias("slots_text")
+        "row_id", *keys, *others, "day", "slots", trim_cells(F.col("cells"), F.col("slots")).alias("slots_text")
     )
     return geometry, trimmed
 
@@ -283,7 +267,10 @@ def repair_prepared(trimmed: DataFrame, geometry: DataFrame, keys: list[str], an
     aligned = align_to_calendar(calendar, sums, keys)
     rounded = aligned.withColumn("rounded", round_cells(F.col("cells")))
     days = fill_missing_days(rounded.withColumn("filled", F.col("rounded")), keys, "filled")
-    filled = days.withColumn("filled", fill_within_day(F.col("filled")))
+    # Absent days before the first reading have an entry per slot like all others.
+    slots = F.max(F.size("filled")).over(Window.partitionBy(*keys))
+    blank = F.array_repeat(F.lit(None).cast(ROUNDED_TYPE), slots)
+    filled = days.withColumn("filled", fill_within_day(F.coalesce("filled", blank)))
     return DayRepair(keys, annotated, geometry, trimmed, sums, aligned, filled)
 
 

@@ -26,8 +26,6 @@ from meterloom.functions.readings import ROUNDED_TYPE, SUM_TYPE, round_reading,
 BUCKET_SECONDS = 86400
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-# Number of groups that the lines without a readable timestamp are spread over.
-UNREADABLE_SPREAD = 256
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -76,22 +74,19 @@ def sum_duplicate_timestamps(
     partitioned by ``keys, bucket`` so that later per-bucket windows need no
     further shuffle.
     """
-    # Unreadable lines are dropped after the aggregation, by a condition on
-    # an aggregate: a filter on ``ts`` itself would be pushed below the
-    # projection and make every row parse its timestamp text again.  Their
-    # bucket is a hash of the line, so they never form one hot group.
-    salt = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(UNREADABLE_SPREAD))
-    df = lines.withColumn("bucket", F.coalesce(time_bucket(F.col("ts"), bucket_seconds), salt))
-    sums = (
-        df.repartition(*keys, "bucket")
-        .groupBy(*keys, "bucket", "ts")
-        .agg(
-            summed_reading(F.col("value"), F.col("missing"), blank_as_zero).alias("value"),
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count("ts").alias("_n_ts"),
-        )
+    # Each task sums its own lines first, so what is shuffled is bounded by the
+    # distinct timestamps.  Unreadable lines are dropped by a condition on an
+    # aggregate: a filter on ``ts`` itself would be pushed below the projection
+    # and make every row parse its timestamp text again.
+    sums = lines.groupBy(*keys, "ts").agg(
+        summed_reading(F.col("value"), F.col("missing"), blank_as_zero).alias("value"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("ts").alias("_n_ts"),
+    )
+    dated = sums.where(F.col("_n_ts") > 0).select(
+        *keys, time_bucket(F.col("ts"), bucket_seconds).alias("bucket"), "ts", "value", "n_lines"
     )
-    return sums.where(F.col("_n_ts") > 0).drop("_n_ts")
+    return dated.repartition(*keys, "bucket")
 
 
 def reading_gaps(sums: DataFrame, keys: list[str]) -> DataFrame:

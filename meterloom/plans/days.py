@@ -81,9 +81,8 @@ def repair_day_rows_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir)
     annotated = D.annotate_lines(lines, _files(spark, tables_dir), ["file_id"])
-    _, trimmed = D.prepare_lines(annotated, ["file_id"])
-    meters = lines.select("row_id", meter_key(F.col("meter_id")).alias("meter_id"))
-    pooled = trimmed.join(meters, "row_id")
+    _, trimmed = D.prepare_lines(annotated, ["file_id"], others=("meter_id",))
+    pooled = trimmed.withColumn("meter_id", meter_key(F.col("meter_id")))
     keys = ["meter_id", "slots"]
     geometry = pooled.select(*keys).distinct()
     rep = D.repair_prepared(pooled, geometry, keys)
@@ -251,6 +250,18 @@ def pick_cells_by_position(
     return _lines(spark, tables_dir).select("row_id", pick_cells(F.col("cells"), positions).alias("cells"))
 
 
-def normalize_date_column(df: DataFrame, src: str, out: str = "day") -> DataFrame:
-    """Any table's mixed-format date text column ``src`` read into ``out``."""
-    return df.withColumn(out, parse_date(F.col(src)))
+def day_headers(files: DataFrame, lines: DataFrame, geometry: DataFrame) -> DataFrame:
+    """``file_id, header`` of each repaired output: 'filter', the date's name, and a name per slot.
+
+    ``files`` holds ``file_id, header, record_type``. Names are those of the
+    columns kept; slots beyond them are numbered.
+    """
+    names = F.transform(F.col("live"), lambda i: F.get(F.col("header"), i))
+    names = F.when(F.col("record_type").isNotNull(), D.after_first(names)).otherwise(names)
+    slot = F.transform(F.sequence(F.lit(1), F.col("slots")), lambda i: F.coalesce(F.get(F.col("names"), i), i.cast("string")))
+    return (
+        files.join(D.live_positions(lines, ["file_id"]), "file_id")
+        .join(geometry.select("file_id", "slots"), "file_id")
+        .select("file_id", "slots", names.alias("names"))
+        .select("file_id", F.concat(F.array(F.lit("filter"), F.get(F.col("names"), 0)), slot).alias("header"))
+    )
