@@ -66,18 +66,18 @@ def coarse_groups(members: DataFrame) -> DataFrame:
 
 
 def search_groups(
-    items: DataFrame, groups: DataFrame, make_linked: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]
+    items: DataFrame, sizes: DataFrame, groups: DataFrame, make_linked: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]
 ) -> DataFrame:
     """Compare all items of each coarse group and return their links.
 
-    ``items`` holds id, copies (rows the item stands for), weight (its size in
-    memory units) and what ``make_linked`` reads. That function gets a block of
+    ``items`` holds id, copies (rows the item stands for) and what ``make_linked``
+    reads, ``sizes`` id and weight (the item's size in memory units). That function gets a block of
     items and returns ``linked(i, others)``: which of the rows ``others`` link
     with row i. Returns (id, n_links, component) for items that have a link; rows that
     repeat an id are one item.
     """
     sized = items.join(groups, "id")
-    totals = groups.join(items.select("id", "weight"), "id").groupBy("component").agg(
+    totals = groups.join(sizes, "id").groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("weight") / BLOCK_WEIGHT)).cast("int").alias("blocks"),
         F.count("*").alias("members"),
         F.sum("weight").alias("total"),

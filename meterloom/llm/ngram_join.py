@@ -27,7 +27,8 @@ BANDS, BAND_ROWS = 28, 4  #: a pair at the threshold misses every band once in t
 STEP = 16  #: MinHash values compared before each posterior test
 TOLERANCE = 1e-6
 
-SKETCH = "doc_id long, set_key binary, weight long, bands array<long>, minhash binary, grams binary"
+SKETCH = "doc_id long, set_key binary, weight long, bands array<long>, minhash binary"
+MEMBER = "id long, copies long, weight long, minhash binary, grams binary"
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -49,9 +50,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     buckets = firsts.select("id", F.posexplode("bands").alias("band", "value")).select(
         "id", F.xxhash64("band", "value").alias("bucket")
     )
+    groups = coarse_groups(buckets)
+    # Only documents that share a bucket with another are read again for their whole sets.
+    members = firsts.join(groups, "id", "left_semi").select("doc_id", "id", "copies", "weight", "minhash", "set_key")
     found = search_groups(
-        firsts.select("id", "copies", "weight", "minhash", "grams"),
-        coarse_groups(buckets),
+        docs.select("doc_id", "text").join(members, "doc_id").mapInPandas(_whole_sets, MEMBER),
+        members.select("id", "weight"),
+        groups,
         lambda rows: _verifier(rows, threshold),
     )
     linked = sets.join(found, "id")
@@ -96,22 +101,29 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for k in range(BAND_ROWS):
                 bands = mix(bands + minhash[:, k::BAND_ROWS])
             sets = [np.unique(grams[pointer[i] : pointer[i + 1]]) for i in full.tolist()]
-            out = pd.DataFrame({"doc_id": ids[first : first + len(texts)], "weight": 0}).astype({"weight": "int64"})
-            for name in ("set_key", "bands", "minhash", "grams"):
-                out[name] = None
-            at = full.tolist()
-            for name, values in (
-                ("set_key", [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]),
-                ("bands", list(bands.view(np.int64))),
-                ("minhash", [m.tobytes() for m in minhash]),
-                ("grams", [s.tobytes() for s in sets]),
-            ):
-                column = np.full(len(texts), None, dtype=object)
-                for i, value in zip(at, values, strict=True):
-                    column[i] = value
-                out[name] = column
-            out.loc[full, "weight"] = [len(s) for s in sets]
-            yield out[["doc_id", "set_key", "weight", "bands", "minhash", "grams"]]
+            found = pd.DataFrame({
+                "set_key": [_key(s) for s in sets], "weight": [len(s) for s in sets],
+                "bands": list(bands.view(np.int64)), "minhash": [m.tobytes() for m in minhash],
+            }, index=full)
+            out = found.reindex(range(len(texts))).astype(object).where(lambda x: x["set_key"].notna(), None)
+            yield out.assign(doc_id=ids[first : first + len(texts)], weight=out["weight"].fillna(0).astype("int64"))[
+                ["doc_id", "set_key", "weight", "bands", "minhash"]
+            ]
+
+
+def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add each document's set of word runs, leaving out rows that only share the doc_id."""
+    for batch in batches:
+        for first, texts in text_chunks(batch["text"]):
+            rows = batch.iloc[first : first + len(texts)]
+            grams, pointer = shingles(split_words(texts))
+            sets = [np.unique(grams[a:b]) for a, b in zip(pointer[:-1], pointer[1:], strict=True)]
+            same = [_key(s) == bytes(key) for s, key in zip(sets, rows["set_key"], strict=True)]
+            yield rows.assign(grams=[s.tobytes() for s in sets])[same][["id", "copies", "weight", "minhash", "grams"]]
+
+
+def _key(grams: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(grams.tobytes())
 
 
 def least_matches(threshold: float, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:

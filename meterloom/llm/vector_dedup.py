@@ -51,7 +51,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         lambda batches: _buckets(batches, rotations), "id long, bucket long"
     )
     found = search_groups(
-        distinct.select("id", "copies", F.size("embedding").cast("long").alias("weight"), "label", "embedding"),
+        distinct.select("id", "copies", "label", "embedding"),
+        distinct.select("id", F.size("embedding").cast("long").alias("weight")),
         coarse_groups(buckets),
         lambda rows: _verifier(rows, threshold),
     )
