@@ -16,7 +16,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 
 class Words(NamedTuple):
