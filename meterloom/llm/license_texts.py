@@ -1,20 +1,30 @@
-"""Licence templates: short notices built by rule, and the wording of common permissive licences."""
+"""Licence templates: short notices built by rule, and the wording of common licences and their usual notices."""
 
 from __future__ import annotations
 
 #: Names that notices use, by SPDX identifier.
 NAMES = {
     "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache License v2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License v2.0"],
+    "GPL-2.0": [
+        "the GNU General Public License, version 2", "the GNU General Public License 2.0", "the GNU General Public License v2.0"
+    ],
+    "GPL-3.0": [
+        "the GNU General Public License, version 3", "the GNU General Public License 3.0", "the GNU General Public License v3.0"
+    ],
+    "LGPL-2.1": [
+        "the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License 2.1", "the GNU Lesser General Public License v2.1"
+    ],
+    "LGPL-3.0": [
+        "the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License 3.0", "the GNU Lesser General Public License v3.0"
+    ],
+    "AGPL-3.0": [
+        "the GNU Affero General Public License, version 3", "the GNU Affero General Public License 3.0", "the GNU Affero General Public License v3.0"
+    ],
     "CC0-1.0": ["CC0 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -49,9 +59,58 @@ applicable law or agreed to in writing, software distributed under the License i
 WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License.
 """
+BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+#: Kind and version of the GNU licences, by SPDX identifier. The oldest are here so that they are not taken for later ones.
+GNU = {
+    "GPL-1.0": ("General", "1"), "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3"),
+}
+#: For later versions too, and for one version only.
+GNU_GRANTS = [
+    "GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or "
+    "(at your option) any later version.",
+    "GNU {kind} Public License version {version} as published by the Free Software Foundation.",
+]
+GNU_GRANT = "This program is free software: you can redistribute it and/or modify it under the terms of the "
+GNU_WARRANTY = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details. You
+should have received a copy of the GNU {kind} Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>.
+"""
 
 #: (SPDX identifier, wording)
 TEMPLATES = [
     *((spdx, f"{opening} {name}") for spdx, names in NAMES.items() for name in names for opening in OPENINGS),
-    ("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE_HEADER),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in sorted({*NAMES, *GNU})),
+    ("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE_HEADER), ("MPL-2.0", MPL_HEADER),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER), ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    *(
+        (spdx, (GNU_GRANT + grant + rest).format(kind=kind, version=version))
+        for spdx, (kind, version) in GNU.items() for grant in GNU_GRANTS for rest in ("", GNU_WARRANTY)
+    ),
 ]
