@@ -4,11 +4,15 @@ All of it runs as Spark SQL expressions. Patterns find assignments, access keys
 and long hexadecimal strings. Other long strings are scanned with a sliding
 window: the Shannon entropy of its characters is kept up to date from counts as
 one character enters and one leaves, and a string is reported once a window
-passes the threshold of its character class, unless an allow-list names it.
+passes the threshold of its character class, unless an allow-list names it. The
+list holds for the random part of a string, not for words that stand before it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +21,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-#: Long strings that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Long strings, with "=" only as padding at their end. Names and paths made of words are as varied as keys, so one
+#: without digits needs a capital inside a word or five consonants in a row.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*(?:[0-9]|[a-z][A-Z](?![a-z]{2})|(?i:[b-df-hj-np-tv-xz]{5})))"
+    r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+)
+#: A part of a name or path: words, perhaps numbered.
+NAME = r"^(?:[a-z]*(?:[A-Z][a-z]+)*|[A-Z]+)[0-9]*$"
 
 WINDOW = 20
 #: Bits per character that a window of random characters of each class reaches.
@@ -123,11 +133,18 @@ def _spans(text: Column, pattern: str, rank: int, accept) -> Column:
 
 
 def _random(string: Column, allowed: tuple[str, ...]) -> Column:
-    known = F.lit(False)
-    for pattern in allowed:
-        known = known | string.rlike(pattern)
-    bits = F.when(string.rlike("^[0-9a-fA-F-]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return ~known & string.rlike("[A-Za-z]") & (highest_entropy(string) >= bits)
+    def known(value: Column) -> Column:
+        return reduce(or_, (value.rlike(pattern) for pattern in allowed), F.lit(False))
+
+    def judged(value: Column) -> Column:
+        bits = F.when(value.rlike("^[0-9a-fA-F-]+$"), HEX_BITS).otherwise(MIXED_BITS)
+        return ~known(value) & value.rlike("[A-Za-z]") & (highest_entropy(value) >= bits)
+
+    # Where a word of the name or path is on the list, only the other parts are judged.
+    parts = F.split(string, "[/_-]")
+    named = known(string) & F.exists(parts, lambda part: part.rlike(NAME) & known(part))
+    value = F.when(named, F.array_join(F.filter(parts, lambda part: ~part.rlike(NAME)), "-")).otherwise(string)
+    return F.exists(F.array(value), judged)
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
