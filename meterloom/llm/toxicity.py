@@ -19,7 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.sampling import bounded_sample
+from meterloom.llm.logistic import fit_logistic, probability
+from meterloom.llm.sampling import labelled_sample
 from meterloom.llm.textarrays import mix
 
 WINDOW = 64  #: bytes compressed at a time
@@ -47,20 +48,21 @@ def held_out(doc_id: str = "doc_id", parts: int = 5) -> Column:
 def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> Model:
     """Train on at most ``rows`` labelled documents outside the held-out part.
 
-    The rows taken are those with the smallest hash of their doc_id, so reruns
-    agree. Null texts and null labels are left out.
+    Toxic and ordinary documents are drawn apart, by the smallest hashes of their
+    doc_id, so rare toxic ones are found and reruns agree. Null texts and null
+    labels are left out.
     """
-    marked = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
-    taken = bounded_sample(
-        marked.join(docs.where("text is not null").select("doc_id", F.col("text").alias("body")), "doc_id"), "doc_id", rows
-    )
-    texts = [t.lower().encode("utf-8", "replace") for t in taken["body"]]
-    return fit(texts, (taken["label"] == 1).to_numpy())
+    sample, share = labelled_sample(docs, labels.where(~held_out()), "toxic", rows)
+    taken = sample.toArrow().sort_by("doc_id")
+    texts = [t.lower().encode("utf-8", "replace") for t in taken["text"].to_pylist()]
+    return fit(texts, taken["label"].to_numpy() == 1, share)
+
 
+def fit(texts: Sequence[bytes], toxic: np.ndarray, rate: float) -> Model:
+    """Train dictionaries on two thirds of the texts and calibrate on the others.
 
-def fit(texts: Sequence[bytes], toxic: np.ndarray) -> Model:
-    """Train dictionaries on two thirds of the texts and calibrate on the others."""
-    rate = float(toxic.mean()) if len(toxic) else 0.0
+    ``rate`` is the share of toxic documents where the texts come from.
+    """
     if toxic.sum() < 6 or (~toxic).sum() < 6:
         return Model(b"", b"", np.zeros(6), rate)
     order = np.argsort(~toxic, kind="stable")
@@ -80,7 +82,7 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray) -> Model:
     )
     measure = measurer(model)
     features = np.array([measure(t) for t, use in zip(texts, tuning, strict=True) if use])
-    return model._replace(weights=_logistic(features, toxic[tuning]))
+    return model._replace(weights=fit_logistic(features, toxic[tuning], rate))
 
 
 def toxic_passages(texts: Sequence[bytes], toxic: np.ndarray) -> list[bytes]:
@@ -125,7 +127,7 @@ def toxicity(text: Column, model: Model) -> Column:
         for texts in batches:
             if measure:
                 features = [measure(t.lower().encode("utf-8", "replace") if isinstance(t, str) else b"") for t in texts]
-                yield pd.Series(_probability(np.array(features).reshape(-1, 6) @ model.weights))
+                yield pd.Series(probability(np.array(features).reshape(-1, 6) @ model.weights))
             else:
                 yield pd.Series(np.full(len(texts), model.rate))
 
@@ -178,17 +180,3 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=held, write_content_size=False, write_dict_id=False).compress
-
-
-def _probability(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method."""
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = _probability(x @ w)
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w += np.linalg.solve(hessian, x.T @ (y - p) - ridge * w)
-    return w
