@@ -137,6 +137,11 @@ def sum_duplicate_days(trimmed: DataFrame, keys: list[str]) -> DataFrame:
     per_slot = exploded.groupBy(*keys, "day", "pos").agg(
         summed_reading(to_reading(F.col("raw")), is_missing(F.col("raw"))).alias("v")
     )
+    return slots_to_days(per_slot, keys)
+
+
+def slots_to_days(per_slot: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather ``keys, day, pos, v`` into one row per series and day, cells in order."""
     return per_slot.groupBy(*keys, "day").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "v"))), lambda s: s["v"]).alias("cells")
     )
@@ -260,9 +265,14 @@ def prepare_lines(
 
 def repair_prepared(trimmed: DataFrame, geometry: DataFrame, keys: list[str], annotated=None) -> DayRepair:
     """Sum, calendar, round and fill prepared lines, one series per ``keys``."""
+    return repair_day_sums(sum_duplicate_days(trimmed, keys), keys, geometry, trimmed, annotated)
+
+
+def repair_day_sums(sums: DataFrame, keys: list[str], geometry=None, trimmed=None, annotated=None) -> DayRepair:
+    """As :func:`repair_prepared`, from days that are already one row per series and date."""
     # The sums feed the bounds, the alignment and the reports; checkpointing
     # them runs the preparation (empty columns, modal width, cut) only once.
-    sums = durable(sum_duplicate_days(trimmed, keys))
+    sums = durable(sums)
     calendar = day_calendar(day_bounds(sums, keys), keys)
     aligned = align_to_calendar(calendar, sums, keys)
     rounded = aligned.withColumn("rounded", round_cells(F.col("cells")))

@@ -241,11 +241,30 @@ def forward_fill(
     )
 
 
-def number_in_order(df: DataFrame, keys: list[str], order: list[str], out: str = "position") -> DataFrame:
-    """Add ``out``: the 1-based rank of each row in its series by ``order``."""
-    w = Window.partitionBy(*keys, "bucket").orderBy(*order)
-    local = df.withColumn("_rn", F.row_number().over(w))
-    counts = df.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("_n"))
+def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the series before each row, not its own."""
+    w = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    last_in_bucket = df.groupBy(*keys, "bucket").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_lb")
+    )
+    wb = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.select(*keys, "bucket", F.last("_lb", ignorenulls=True).over(wb).alias("_carry"))
+    local = df.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    return local.join(carry, [*keys, "bucket"], "left").withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry")
+
+
+def number_in_order(
+    df: DataFrame, keys: list[str], order: list[str], out: str = "position", counted: Column | None = None
+) -> DataFrame:
+    """Add ``out``: the 1-based rank of each row in its series by ``order``.
+
+    With ``counted``, only rows for which it is true are counted: each row gets
+    the number of those up to and including itself.
+    """
+    one = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
+    w = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_rn", F.sum(one).over(w))
+    counts = df.groupBy(*keys, "bucket").agg(F.sum(one).alias("_n"))
     wb = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, "bucket", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_offset")
@@ -257,6 +276,17 @@ def number_in_order(df: DataFrame, keys: list[str], order: list[str], out: str =
     )
 
 
+def in_ranges(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Set ``bucket`` to a range of rows in the order of the keys and ``order``.
+
+    Spark samples the rows to find ranges of about equal size, so a busy day, or
+    even a single instant, of one series is spread over many tasks. The ranges
+    are kept in the shared folder, because a second look at the same plan could
+    cut them differently.
+    """
+    return durable(df.repartitionByRange(*keys, *order).withColumn("bucket", F.spark_partition_id().cast("long")))
+
+
 @dataclass
 class SeriesRepair:
     """The stages of one long-series repair, kept so reports can reuse them."""
@@ -287,9 +317,14 @@ def repair_series(
     instant takes its rounded sum, or the last earlier non-NULL value.
     Readings off the grid are dropped, not moved.
     """
+    return repair_sums(sum_duplicate_timestamps(lines, keys, blank_as_zero, bucket_seconds), keys, bucket_seconds)
+
+
+def repair_sums(sums: DataFrame, keys: list[str], bucket_seconds: int = BUCKET_SECONDS) -> SeriesRepair:
+    """As :func:`repair_series`, from readings that are already one per timestamp."""
     # The sums feed the cadence, the grid and the alignment; checkpointing
     # them parses and aggregates the lines once and cuts the lineage.
-    sums = durable(sum_duplicate_timestamps(lines, keys, blank_as_zero, bucket_seconds))
+    sums = durable(sums)
     gaps = reading_gaps(sums, keys)
     bounds = modal_step_bounds(gaps, keys)
     grid = time_grid(bounds, keys, bucket_seconds)

@@ -174,7 +174,8 @@ def modal_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slot_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interval minutes and slots per day of each wide file."""
-    return _repair(spark, tables_dir).geometry.select("file_id", F.col("width").cast("int"), "step_minutes", "slots")
+    geometry, _ = D.prepare_lines(_annotated(spark, tables_dir), ["file_id"])
+    return geometry.select("file_id", F.col("width").cast("int"), "step_minutes", "slots")
 
 
 def keep_modal_width(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +187,8 @@ def keep_modal_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_trailing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept wide lines cut to their file's slots per day, cells still text."""
-    return _repair(spark, tables_dir).trimmed.select("row_id", "file_id", "slots_text")
+    _, trimmed = D.prepare_lines(_annotated(spark, tables_dir), ["file_id"])
+    return trimmed.select("row_id", "file_id", "slots_text")
 
 
 def sum_duplicate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,9 +225,9 @@ def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_within_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _repair(spark, tables_dir).filled.select(
-        "file_id", "day", F.col("filled").cast(f"array<{ROUNDED_TYPE}>").alias("cells")
-    )
+    """Calendar days with empty slots filled from the slot to their left; days without any reading so far stay as they are."""
+    days = fill_missing_days(spark, tables_dir)
+    return days.select("file_id", "day", D.fill_within_day(F.col("cells")).cast(f"array<{ROUNDED_TYPE}>").alias("cells"))
 
 
 def tag_records(spark: SparkSession, tables_dir: str) -> DataFrame:

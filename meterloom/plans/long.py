@@ -164,16 +164,16 @@ def cadence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable long line with a missing reading replaced by the last earlier one."""
-    lines = S.with_bucket(_all_long(spark, tables_dir).where(F.col("ts").isNotNull()))
-    lines = lines.repartition("file_id", "bucket")
+    lines = _all_long(spark, tables_dir).where(F.col("ts").isNotNull()).select("row_id", "file_id", "line_no", "ts", "value")
+    lines = S.in_ranges(lines, ["file_id"], ["ts", "line_no"])
     filled = S.forward_fill(lines, ["file_id"], ["ts", "line_no"], value="value", out="filled")
     return filled.select("row_id", "ts", F.col("filled").alias("value"))
 
 
 def sort_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable long lines numbered in time order within their file."""
-    lines = S.with_bucket(_all_long(spark, tables_dir).where(F.col("ts").isNotNull()))
-    lines = lines.repartition("file_id", "bucket")
+    lines = _all_long(spark, tables_dir).where(F.col("ts").isNotNull()).select("row_id", "file_id", "line_no", "ts")
+    lines = S.in_ranges(lines, ["file_id"], ["ts", "line_no"])
     ranked = S.number_in_order(lines, ["file_id"], ["ts", "line_no"])
     return ranked.select("row_id", "file_id", "ts", "position")
 
