@@ -120,6 +120,15 @@ def reading_gaps(sums: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def with_next(sums: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Add ``out``: the next distinct timestamp of the series, NULL for the last."""
+    later = Window.partitionBy(*keys).orderBy("bucket")
+    firsts = sums.groupBy(*keys, "bucket").agg(F.min("ts").alias("_first"))
+    carry = firsts.select(*keys, "bucket", F.lead("_first").over(later).alias("_carry"))
+    own = sums.withColumn("_own", F.lead("ts").over(Window.partitionBy(*keys, "bucket").orderBy("ts")))
+    return own.join(carry, [*keys, "bucket"], "left").withColumn(out, F.coalesce("_own", "_carry")).drop("_own", "_carry")
+
+
 def gap_votes(gaps: DataFrame, keys: list[str]) -> DataFrame:
     """Per series and gap: how many timestamps have it, and the first and last of them."""
     return gaps.groupBy(*keys, "gap_seconds").agg(
