@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from meterloom.operators import series as S
+from meterloom.plans import long
 from meterloom.plans.long import repair_long_frames
 from meterloom.plans.split import repair_split_frames
 from tests import brute
@@ -82,3 +84,18 @@ def test_split_repair_equals_long_repair(spark):
     got = repair_split_frames(lines, files).select("file_id", F.concat_ws(" ", "date", "time").alias("ts"), "value")
     want = {(f, t.isoformat(sep=" ")): v for (f, t), v in brute.repair_long(LINES).items()}
     assert {(r.file_id, r.ts): r.value for r in got.collect()} == want
+
+
+def test_a_busy_day_is_dealt_into_ranges(spark, tmp_path):
+    """Made-up lines of one file, most at the same instant; only every fifth has a reading."""
+    rows = [(i, 1, i % 4000, f"2024-01-01 0{i // 4000}:00:00", None if i % 5 else str(i)) for i in range(12000)]
+    spark.createDataFrame(rows, "row_id long, file_id long, line_no int, datetime string, value string").repartition(6).write.parquet(
+        str(tmp_path / "long_readings.parquet")
+    )
+    got = {r.row_id: r.position for r in long.sort_by_time(spark, str(tmp_path)).collect()}
+    assert got == {i: i + 1 for i in range(12000)}
+    filled = {r.row_id: int(r.value) for r in long.forward_fill(spark, str(tmp_path)).collect()}
+    assert filled == {i: i // 5 * 5 for i in range(12000)}
+    lines = spark.createDataFrame([(r[0], 1, r[2]) for r in rows], "row_id long, file_id long, line_no int")
+    sizes = S.in_ranges(lines, ["file_id"], ["line_no", "row_id"]).groupBy("bucket").count().collect()
+    assert len(sizes) >= 4 and max(r["count"] for r in sizes) < 6000
