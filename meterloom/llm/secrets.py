@@ -31,6 +31,7 @@ CANDIDATE = (
 NAME = r"^(?:[a-z]*(?:[A-Z][a-z]+)*|[A-Z]+)[0-9]*$"
 
 WINDOW = 20
+PIECE = 48  #: characters of a string scanned at a time
 #: Bits per character that a window of random characters of each class reaches.
 HEX_BITS, MIXED_BITS = 3.0, 3.75
 #: Strings that look random but are public: UUIDs, alphabets and digits in order, and marked placeholders.
@@ -150,6 +151,16 @@ def _random(string: Column, allowed: tuple[str, ...]) -> Column:
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of the string.
 
+    The string is cut into pieces that overlap by a window less one character, so
+    every window lies in one of them and the work grows with the length.
+    """
+    pieces = F.regexp_extract_all(string, F.lit(f"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    return F.array_max(F.transform(pieces, lambda piece: _piece_entropy(piece, window)))
+
+
+def _piece_entropy(string: Column, window: int) -> Column:
+    """The largest entropy of any window of a short string.
+
     The sum of c log2 c over the counts c of the window's characters changes
     only by the character that enters and the one that leaves.
     """
