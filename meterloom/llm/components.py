@@ -1,10 +1,9 @@
 """Connected components and grouped link search, both fully distributed.
 
-Candidate buckets first become coarse groups: every member of a bucket points
-at its smallest member, and connected components of those pointers hold every
-pair that shares a bucket. A group is then compared inside tasks, block against
-block, and each task returns one row per item with its number of links, so the
-pairs of a large group are counted but never become rows.
+Items are compared within groups: either the buckets that they share, or coarse
+groups of all buckets that overlap. A group is compared inside tasks, block
+against block, and each task returns one row per item with its number of links,
+so the pairs of a large group are counted but never become rows.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from meterloom.session import shared_dir
 
 BLOCK_ROWS = 1000
 BLOCK_WEIGHT = 4_000_000
+SPREAD = 64  #: parts that the neighbours of one node are dealt into
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,15 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ).distinct()
     mark = None
     while True:
-        both = pointers.union(pointers.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = (
-            both.where("b > a").join(least, "a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+            _with_least(pointers.union(pointers.select("b", "a"))).where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         )
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (
-            large.join(lowest, "a").where("b != m")
+            _with_least(large).where("b != m")
             .select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
         )
         pointers = small.union(lowest).distinct().checkpoint()
@@ -55,21 +53,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return pointers.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add m, the smallest b of each a. A hub's edges are joined in parts, so no task gets all of them."""
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    parts = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+    least = parts.groupBy("a").agg(F.min("m").alias("m"), F.collect_list("part").alias("parts"))
+    return dealt.join(least.select("a", "m", F.explode("parts").alias("part")), ["a", "part"]).drop("part")
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """bucket and first (smallest id) of the buckets that hold several of the items in (id, bucket).
+
+    They are written out, so that a join with them can split a bucket of many items.
+    """
+    ends = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return ends.where("first != last").drop("last").checkpoint()
+
+
 def coarse_groups(members: DataFrame) -> DataFrame:
     """Group items that share buckets: (id, bucket) to (id, component).
 
     Items alone in all of their buckets are left out.
     """
-    firsts = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    edges = members.join(firsts.drop("last"), "bucket").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    edges = members.join(shared_buckets(members), "bucket").select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_components(edges)
 
 
 def search_groups(
     items: DataFrame, sizes: DataFrame, groups: DataFrame, make_linked: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]
 ) -> DataFrame:
-    """Compare all items of each coarse group and return their links.
+    """Compare all items of each group and return their links.
 
+    ``groups`` holds id and component, the number of a group. An item may be in
+    several groups; ``make_linked`` must then link a pair in one of them only.
     ``items`` holds id, copies (rows the item stands for) and what ``make_linked``
     reads, ``sizes`` id and weight (the item's size in memory units). That function gets a block of
     items and returns ``linked(i, others)``: which of the rows ``others`` link
@@ -107,7 +123,7 @@ def search_groups(
 
 
 def _compare(rows: pd.DataFrame, make_linked: Callable) -> pd.DataFrame:
-    rows = rows.drop_duplicates("id").sort_values(["component", "id"], ignore_index=True)
+    rows = rows.drop_duplicates(["component", "id"]).sort_values(["component", "id"], ignore_index=True)
     linked = make_linked(rows)
     ids, copies, block = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["block"].to_numpy()
     crossing = rows["low"].iat[0] != rows["high"].iat[0]

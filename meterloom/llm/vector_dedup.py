@@ -3,21 +3,21 @@
 Each table of the index hashes a vector with several random rotations, built
 from sign flips and fast Hadamard transforms: the hash is the nearest signed
 axis after each rotation. A vector enters its own bucket and the buckets it
-missed most narrowly. Vectors that share buckets form coarse groups, in which
-every pair of the same label is verified by its cosine in double precision.
+missed most narrowly. Only vectors that share a bucket are compared, by their
+cosine in double precision. A pair that shares several buckets is linked in the
+first of them, so links can be counted without listing pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.components import coarse_groups, search_groups
+from meterloom.llm.components import search_groups, shared_buckets
 from meterloom.llm.textarrays import mix
 from meterloom.session import shared_dir
 
@@ -43,17 +43,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     """
     shared_dir(vectors.sparkSession)
     usable = finite_vectors(vectors.where("label is not null")).select("vec_id", "label", "embedding")
-    distinct = usable.groupBy("label", "embedding").agg(
+    unique = usable.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies")
     ).withColumn("id", F.monotonically_increasing_id()).checkpoint()
-    rotations = hashes_per_table(distinct.count())
-    buckets = distinct.select("id", "label", "embedding").mapInPandas(
-        lambda batches: _buckets(batches, rotations), "id long, bucket long"
-    )
+    rotations = hashes_per_table(unique.count())
+    hashed = F.pandas_udf(lambda labels, embeddings: _buckets(labels, embeddings, rotations), "array<long>")
+    distinct = unique.withColumn("buckets", hashed("label", "embedding")).checkpoint()
+    buckets = distinct.select("id", F.explode("buckets").alias("bucket"))
     found = search_groups(
-        distinct.select("id", "copies", "label", "embedding"),
+        distinct.select("id", "copies", "label", "embedding", "buckets"),
         distinct.select("id", F.size("embedding").cast("long").alias("weight")),
-        coarse_groups(buckets),
+        buckets.join(shared_buckets(buckets), "bucket").select("id", F.col("bucket").alias("component")).checkpoint(),
         lambda rows: _verifier(rows, threshold),
     )
     linked = distinct.select("id", "first").join(found, "id")
@@ -80,7 +80,7 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def hashes_per_table(rows: int) -> int:
     """Rotations joined into a bucket key, so that unrelated vectors rarely meet at any table size."""
-    return max(2, math.ceil(math.log2(max(rows, 2) * PROBES) / 7))
+    return 1 + max(2, math.ceil(math.log2(max(rows, 2) * PROBES) / 7))
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -140,15 +140,16 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _buckets(batches: Iterator[pd.DataFrame], rotations: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for length, rows in batch.groupby(batch["embedding"].map(len)):
-            x = unit_rows(rows["embedding"])
-            x = np.pad(x, ((0, 0), (0, max(2, 1 << (length - 1).bit_length()) - length)))
-            own = mix(rows["label"].to_numpy().astype(np.uint64) * np.uint64(1 << 24) + np.uint64(length))
-            for table in range(TABLES):
-                keys = mix(polytope_keys(x, table, rotations) ^ own[:, None])
-                yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), PROBES), "bucket": keys.ravel().view(np.int64)})
+def _buckets(labels: pd.Series, embeddings: pd.Series, rotations: int) -> pd.Series:
+    """The buckets of each vector, table by table. Other labels and lengths have other buckets."""
+    out = [pd.Series(dtype=object)]
+    for length, rows in embeddings.groupby(embeddings.map(len)):
+        x = unit_rows(rows)
+        x = np.pad(x, ((0, 0), (0, max(2, 1 << (length - 1).bit_length()) - length)))
+        own = mix(labels[rows.index].to_numpy().astype(np.uint64) * np.uint64(1 << 24) + np.uint64(length))
+        keys = [mix(polytope_keys(x, table, rotations) ^ own[:, None]) for table in range(TABLES)]
+        out.append(pd.Series(list(np.concatenate(keys, axis=1).view(np.int64)), index=rows.index))
+    return pd.concat(out).reindex(embeddings.index)
 
 
 def _verifier(rows: pd.DataFrame, threshold: float):
@@ -156,9 +157,19 @@ def _verifier(rows: pd.DataFrame, threshold: float):
     units = np.zeros((len(rows), lengths.max()))
     for length in np.unique(lengths):
         units[lengths == length, :length] = unit_rows(rows["embedding"][lengths == length])
+    bucket = rows["component"].to_numpy()
+    buckets = np.stack(rows["buckets"]).reshape(len(rows), TABLES, PROBES)
+    table = (buckets == bucket[:, None, None]).any(axis=2).argmax(axis=1)
 
     def linked(i: int, others: np.ndarray) -> np.ndarray:
         others = others[(labels[others] == labels[i]) & (lengths[others] == lengths[i])]
-        return others[units[others] @ units[i] >= threshold]
+        others = others[units[others] @ units[i] >= threshold]
+        # Pairs that share an earlier bucket are linked there.
+        earlier = [*buckets[i, : table[i]], buckets[i, table[i]][buckets[i, table[i]] < bucket[i]]]
+        for t, own in enumerate(earlier):
+            if not len(others):
+                break
+            others = others[~(buckets[others, t][:, :, None] == own).any(axis=(1, 2))]
+        return others
 
     return linked
