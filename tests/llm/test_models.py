@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.llm import quality, secrets, spelling, toxicity, whitening
+from meterloom.llm import attention, language_model, quality, secrets, spelling, toxicity, whitening
 
 VECTORS = "vec_id long, embedding array<double>, x int, n int"
 
@@ -167,3 +167,39 @@ def test_a_very_long_string_is_scanned_in_seconds(spark):
     found = {len(r.text): len(r.secret_spans) for r in secrets.find_secrets(frame).collect()}
     assert found == {200_124: 1, 200_000: 0}
     assert time.time() - start < 60
+
+
+def test_attention_deals_out_one_over_all_subwords():
+    """Scores equal a plain forward pass, and the chances of all next subwords add up to one."""
+    rng = np.random.default_rng(9)
+    classes = np.array([0, 1, 2, 2, 2, 3, 3, 4])  # seven subwords, and what comes before a text
+    direct = attention.transitions(rng.integers(0, 9, (5, 4)))
+    share = np.log(np.array([1, 1, 0.5, 0.3, 0.2, 0.6, 0.4]))
+    texts = [rng.integers(0, 7, n) for n in (1, 16, 33, 50)] * 10
+    ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    x, following, of = attention.windows(np.concatenate(texts), ends, 7)
+    assert [following[of == i][following[of == i] >= 0].tolist() for i in range(len(texts))] == [t.tolist() for t in texts]
+    weights = attention.train(direct, classes, share, x, following)
+    assert np.abs(weights.member).max() > 0.01
+    got = np.array([attention.log_probabilities(weights, x, np.where(following < 0, -1, y)) for y in range(7)])
+    assert np.allclose(np.exp(got).sum(axis=0)[following >= 0], 1, atol=1e-4) and not got[:, following < 0].any()
+    for row, at in ((0, 0), (3, 5), (5, 15)):
+        place, width = at + attention.STEP, attention.KEY
+        seen = weights.traits[x[row, : place + 1]]
+        match = seen[:, width : 2 * width] @ seen[-1, :width] + weights.distance[place - np.arange(place + 1)]
+        gathered = np.exp(match) / np.exp(match).sum() @ seen[:, 2 * width :]
+        odds = np.exp(gathered @ weights.out + direct[classes[x[row, place]]])
+        inner = np.exp(weights.member @ gathered + share)
+        want = [odds[c] / odds.sum() * inner[i] / inner[classes[:-1] == c].sum() for i, c in enumerate(classes[:-1])]
+        if following[row, at] >= 0:
+            assert np.allclose(np.exp(got[:, row, at]), want, atol=1e-4)
+
+
+def test_discounts_leave_chances_that_add_up():
+    followers = np.array([[40, 12, 5, 3, 9], [10, 1, 1, 0, 2], [0, 0, 0, 0, 0]])
+    taken = language_model.discounts(followers)
+    once = 50 / (50 + 2 * 13)
+    assert np.allclose(taken, [0, once, 2 - 3 * once * 6 / 13, *[3 - 4 * once * 3 / 6] * 3])
+    for odd in (followers * 0, followers * [0, 1, 0, 0, 1], followers * [1, 0, 0, 0, 0]):
+        taken = language_model.discounts(odd)[1:]
+        assert (taken > 0).all() and (taken[:3] <= [1, 2, 3]).all()
