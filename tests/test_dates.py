@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom.functions import dates as D
 from meterloom.functions.dates import SPREADSHEET_DAY_ZERO, parse_date, parse_timestamp, serial_timestamp
 
 TIMESTAMPS = [
@@ -65,3 +66,18 @@ def test_spreadsheet_day_zero(spark):
     df = spark.createDataFrame([("45292",)], "t string")
     got = df.select(serial_timestamp(F.col("t"), SPREADSHEET_DAY_ZERO).alias("ts")).first().ts
     assert got == datetime(2024, 1, 1)
+
+
+def test_texts_cast_directly_equal_the_token_patterns(spark):
+    """Made-up texts: every order, separator and clock, real dates and impossible ones."""
+    dates = [
+        sep.join(parts)
+        for sep in "-/. "
+        for day, month, year in [("5", "12", "2024"), ("29", "02", "2023"), ("12", "31", "2024"), ("30", "Feb", "2024"), ("29", "FEB", "2024"), ("1", "xyz", "2024"), ("0", "1", "0000")]
+        for parts in ((day, month, year), (year, month, day))
+    ]
+    texts = [(d + clock,) for d in dates for clock in ("", " 0:05", " 23:59:59", " 24:00", " 12:60", "T01:30:00")]
+    t = D.clean_text(F.col("t"))
+    read = spark.createDataFrame(texts, "t string").select("t", D.parse_timestamp(F.col("t")).alias("ts"), D._pattern_family(t)["ts"].alias("by_tokens"))
+    assert read.where("not (ts <=> by_tokens)").collect() == []
+    assert read.where("ts is not null").count() == 36
