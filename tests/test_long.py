@@ -99,3 +99,13 @@ def test_a_busy_day_is_dealt_into_ranges(spark, tmp_path):
     lines = spark.createDataFrame([(r[0], 1, r[2]) for r in rows], "row_id long, file_id long, line_no int")
     sizes = S.in_ranges(lines, ["file_id"], ["line_no", "row_id"]).groupBy("bucket").count().collect()
     assert len(sizes) >= 4 and max(r["count"] for r in sizes) < 6000
+
+
+def test_readings_are_dealt_out_once_and_never_joined(spark):
+    """However small the tables look, no series goes to every task or through the driver."""
+    rep = long.repair_long_files(long.parse_long_lines(_frames(spark)[0]))
+    for df in (rep.gaps, rep.aligned):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan
+    off = {r.file_id: (r.n_off_grid, r.value_lost) for r in S.off_grid_report(rep).collect()}
+    assert off == {1: (1, 9), 2: (0, 0), 3: (1, 0), 4: (5, 20)}
