@@ -72,6 +72,13 @@ def _all_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_lines(spark, tables_dir, keep_all=True)
 
 
+def _readable_long(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Long lines with a readable time. They are stored first, so that each text is read
+    once: the filter and the search for ranges would read it again."""
+    lines = _all_long(spark, tables_dir).select("row_id", "file_id", "line_no", "ts", *columns)
+    return S.durable(lines).where(F.col("ts").isNotNull())
+
+
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every long line's timestamp text read as a timestamp (serials included)."""
     lines = read_table(spark, tables_dir, "long_readings").select("row_id", "datetime")
@@ -172,7 +179,7 @@ def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable long lines numbered in time order within their file."""
-    lines = _all_long(spark, tables_dir).where(F.col("ts").isNotNull()).select("row_id", "file_id", "line_no", "ts")
+    lines = _readable_long(spark, tables_dir)
     lines = S.in_ranges(lines, ["file_id"], ["ts", "line_no"])
     ranked = S.number_in_order(lines, ["file_id"], ["ts", "line_no"])
     return ranked.select("row_id", "file_id", "ts", "position")

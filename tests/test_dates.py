@@ -24,6 +24,12 @@ TIMESTAMPS = [
     ("5-Jan-24 1:00 PM", datetime(2024, 1, 5, 13, 0)),
     ("Jan 5, 2024 12:15 AM", datetime(2024, 1, 5, 0, 15)),
     ("12/31/2024 11:59:59 PM", datetime(2024, 12, 31, 23, 59, 59)),
+    ("12/31/2024 12:05 am", datetime(2024, 12, 31, 0, 5)),
+    ("5.1.2024 12:05 PM", datetime(2024, 1, 5, 12, 5)),
+    ("5/1/2024 13:05 PM", None),
+    ("1/31/68 0:15", datetime(2068, 1, 31, 0, 15)),
+    ("1-31-69", None),
+    ("31-1-69", datetime(1969, 1, 31)),
     ("45292", datetime(2024, 1, 2)),
     ("45292.020833333", datetime(2024, 1, 2, 0, 30)),
     ("31/02/2024", None),

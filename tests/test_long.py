@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterloom.operators import series as S
@@ -109,3 +110,21 @@ def test_readings_are_dealt_out_once_and_never_joined(spark):
         assert "Join" not in plan
     off = {r.file_id: (r.n_off_grid, r.value_lost) for r in S.off_grid_report(rep).collect()}
     assert off == {1: (1, 9), 2: (0, 0), 3: (1, 0), 4: (5, 20)}
+
+
+@pytest.mark.parametrize("query", [long.sort_by_time])
+def test_times_are_read_before_ranges_are_sought(spark, tmp_path, monkeypatch, query):
+    """Lines are dealt into ranges in two passes, which must not read each time text again."""
+    rows = [(1, 1, 2, "1/1/2024 0:30", "1"), (2, 1, 3, "no time", "2"), (3, 1, 4, "1/1/2024 0:00", "3")]
+    spark.createDataFrame(rows, "row_id long, file_id long, line_no int, datetime string, value string").write.parquet(
+        str(tmp_path / "long_readings.parquet")
+    )
+    plans, deal = [], S.in_ranges
+
+    def dealt(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return deal(df, *args)
+
+    monkeypatch.setattr(S, "in_ranges", dealt)
+    assert {r.row_id for r in query(spark, str(tmp_path)).collect()} == {1, 3}
+    assert len(plans) == 1 and "datetime" not in plans[0]
