@@ -171,7 +171,7 @@ def cadence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable long line with a missing reading replaced by the last earlier one."""
-    lines = _all_long(spark, tables_dir).where(F.col("ts").isNotNull()).select("row_id", "file_id", "line_no", "ts", "value")
+    lines = _readable_long(spark, tables_dir, "value")
     lines = S.in_ranges(lines, ["file_id"], ["ts", "line_no"])
     filled = S.forward_fill(lines, ["file_id"], ["ts", "line_no"], value="value", out="filled")
     return filled.select("row_id", "ts", F.col("filled").alias("value"))

@@ -112,7 +112,7 @@ def test_readings_are_dealt_out_once_and_never_joined(spark):
     assert off == {1: (1, 9), 2: (0, 0), 3: (1, 0), 4: (5, 20)}
 
 
-@pytest.mark.parametrize("query", [long.sort_by_time])
+@pytest.mark.parametrize("query", [long.sort_by_time, long.forward_fill])
 def test_times_are_read_before_ranges_are_sought(spark, tmp_path, monkeypatch, query):
     """Lines are dealt into ranges in two passes, which must not read each time text again."""
     rows = [(1, 1, 2, "1/1/2024 0:30", "1"), (2, 1, 3, "no time", "2"), (3, 1, 4, "1/1/2024 0:00", "3")]
