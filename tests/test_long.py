@@ -128,3 +128,21 @@ def test_times_are_read_before_ranges_are_sought(spark, tmp_path, monkeypatch, q
     monkeypatch.setattr(S, "in_ranges", dealt)
     assert {r.row_id for r in query(spark, str(tmp_path)).collect()} == {1, 3}
     assert len(plans) == 1 and "datetime" not in plans[0]
+
+
+def test_instants_are_made_between_readings(spark):
+    """Readings before, off and on a grid of 6 hours that crosses days without any; nothing is grouped to match them."""
+    sums = spark.sql(
+        """SELECT 1 AS file_id, ts, value FROM VALUES (TIMESTAMP_NTZ'2024-01-01 05:00:00', 1), (TIMESTAMP_NTZ'2024-01-01 06:00:00', 2),
+        (TIMESTAMP_NTZ'2024-01-01 13:00:00', 3), (TIMESTAMP_NTZ'2024-01-03 12:00:00', NULL), (TIMESTAMP_NTZ'2024-01-03 18:00:00', 4),
+        (TIMESTAMP_NTZ'2024-01-03 20:00:00', 5) AS t(ts, value)"""
+    ).withColumn("value", F.col("value").cast("decimal(38,10)"))
+    bounds = spark.sql(
+        "SELECT 1 AS file_id, 21600L AS step_seconds, TIMESTAMP_NTZ'2024-01-01 06:00:00' AS first_ts, TIMESTAMP_NTZ'2024-01-03 18:00:00' AS last_ts"
+    )
+    aligned = S.align_to_grid(bounds, S.with_bucket(sums), ["file_id"])
+    assert "Aggregate" not in aligned._jdf.queryExecution().optimizedPlan().toString()
+    got = [(r.ts.day, r.ts.hour, r.value, r.present) for r in aligned.orderBy("ts").collect()]
+    read = {(1, 6): (2, True), (3, 12): (None, True), (3, 18): (4, True)}
+    instants = [(1, 6), (1, 12), (1, 18), (2, 0), (2, 6), (2, 12), (2, 18), (3, 0), (3, 6), (3, 12), (3, 18)]
+    assert got == [(*at, *read.get(at, (None, False))) for at in instants]
