@@ -98,3 +98,15 @@ def test_cadence_changes_follow_the_files_in_order(spark):
     )
     got = sorted((r.file_id, r.meter_id, str(r.changed_at), r.old_step_seconds, r.new_step_seconds) for r in totals.cadence_changes(spark, folder).collect())
     assert got == [(1, "VF1", "2024-02-01 00:00:00", 1800, 900), (4, "VF1", "2024-04-01 00:00:00", 900, 1800)]
+
+
+def test_written_rows_are_counted_without_numbering_them(spark):
+    """Made-up outputs: one with three rows, one with a header alone."""
+    out = tempfile.mkdtemp(prefix="out-") + "/csv"
+    heads = spark.createDataFrame([("a", ["t", "v"]), ("b", ["t", "v"])], "output_key string, header array<string>")
+    rows = spark.createDataFrame([("a", i, [str(i), "x"]) for i in range(3)], "output_key string, n int, fields array<string>")
+    sinks.write_csv_per_key(heads, rows, out, ["n"])
+    counts = sinks.written_counts(spark, out)
+    assert [tuple(r) for r in counts.collect()] == [("a", 3)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
