@@ -202,9 +202,9 @@ def duplicate_timestamp_audit(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("value").alias("raw"),
         to_reading(F.col("value")).alias("value"),
         is_missing(F.col("value")).alias("missing"),
-    ).where(F.col("ts").isNotNull())
+    )
     per = lines.groupBy("file_id", "ts").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+        F.count("ts").alias("n_lines"),  # 0 where unreadable; a filter on ``ts`` would read each text again
         (F.count_distinct("raw") + F.max(F.col("raw").isNull().cast("int"))).alias("n_distinct_raw"),
         summed_reading(F.col("value"), F.col("missing")).alias("value"),
     )
