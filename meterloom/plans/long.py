@@ -225,46 +225,34 @@ def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per long file: lines, unreadable times, missing and junk readings, repeats."""
-    raw = D.with_timestamp(read_table(spark, tables_dir, "long_readings"), "datetime", "ts")
-    lines = raw.select(
-        "file_id",
-        "datetime",
-        F.col("value").alias("raw"),
-        "ts",
-        is_missing(F.col("value")).alias("missing"),
-        to_reading(F.col("value")).alias("value"),
+    lines = read_table(spark, tables_dir, "long_readings").select("file_id", "datetime", "value")
+    missing = is_missing(F.col("value"))
+    read = D.with_timestamp(lines, "datetime", "ts").select(
+        "file_id", "ts", missing.alias("missing"), (~missing & to_reading(F.col("value")).isNull()).alias("junk")
     )
-    per_file = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("ts").isNull()).alias("n_unparsed_ts"),
-        F.count_if(F.col("missing")).alias("n_missing_values"),
-        F.count_if(~F.col("missing") & F.col("value").isNull()).alias("n_junk_values"),
+    # Counted per timestamp first, so that each text is read once for all counts.
+    per_ts = read.groupBy("file_id", "ts").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("ts").alias("_n_ts"),
+        F.count_if("missing").alias("_missing"), F.count_if("junk").alias("_junk"),
     )
-    pairs = (
-        lines.groupBy("file_id", "datetime", "raw")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("_pairs"))
+    per_file = per_ts.groupBy("file_id").agg(
+        F.sum("_n").alias("n_lines"),
+        F.sum(F.col("_n") - F.col("_n_ts")).alias("n_unparsed_ts"),
+        F.sum("_missing").alias("n_missing_values"),
+        F.sum("_junk").alias("n_junk_values"),
+        F.count_if(F.col("_n_ts") > 1).alias("n_duplicate_ts"),
     )
-    dup_ts = (
-        lines.where(F.col("ts").isNotNull())
-        .groupBy("file_id", "ts")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("file_id")
-        .agg(F.count_if(F.col("_n") > 1).alias("n_duplicate_ts"))
+    pairs = lines.groupBy("file_id", "datetime", "value").agg(F.count(F.lit(1)).alias("_n")).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_pairs")
     )
-    return (
-        per_file.join(pairs, "file_id", "left")
-        .join(dup_ts, "file_id", "left")
-        .select(
-            "file_id",
-            "n_lines",
-            "n_unparsed_ts",
-            "n_missing_values",
-            "n_junk_values",
-            (F.col("n_lines") - F.col("_pairs")).alias("n_repeated_lines"),
-            F.coalesce("n_duplicate_ts", F.lit(0)).cast("long").alias("n_duplicate_ts"),
-        )
+    return per_file.join(pairs, "file_id", "left").select(
+        "file_id",
+        "n_lines",
+        "n_unparsed_ts",
+        "n_missing_values",
+        "n_junk_values",
+        (F.col("n_lines") - F.col("_pairs")).alias("n_repeated_lines"),
+        "n_duplicate_ts",
     )
 
 

@@ -146,3 +146,20 @@ def test_instants_are_made_between_readings(spark):
     read = {(1, 6): (2, True), (3, 12): (None, True), (3, 18): (4, True)}
     instants = [(1, 6), (1, 12), (1, 18), (2, 0), (2, 6), (2, 12), (2, 18), (3, 0), (3, 6), (3, 12), (3, 18)]
     assert got == [(*at, *read.get(at, (None, False))) for at in instants]
+
+
+def test_gaps_are_found_in_one_pass(spark):
+    """Made-up timestamps that cross midnight and skip days, and a lone one."""
+    texts = {1: ["01 23:00", "02 01:00", "02 02:00", "05 02:00"], 2: ["01 10:00"], 3: ["01 10:00", "03 10:00"]}
+    rows = [(f, f"2024-01-{t}:00") for f, times in texts.items() for t in times]
+    sums = S.with_bucket(spark.createDataFrame(rows, "file_id int, t string").select("file_id", F.col("t").cast("timestamp_ntz").alias("ts")))
+    gaps = S.reading_gaps(sums, ["file_id"])
+    got = [(r.file_id, r.gap_seconds) for r in gaps.orderBy("file_id", "ts").collect()]
+    assert got == [(1, 7200), (1, 7200), (1, 3600), (1, 259200), (2, None), (3, 172800), (3, 172800)]
+    assert gaps._jdf.queryExecution().optimizedPlan().toString().count("lag(ts#") == 1
+
+
+@pytest.mark.parametrize("job", [long.export_quality_summary, long.duplicate_timestamp_audit])
+def test_reports_read_each_timestamp_once(spark, tables_dir, job):
+    plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("struct(shape, ") == 1
